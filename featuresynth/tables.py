@@ -66,6 +66,12 @@ FEATURE_COLUMNS = (
     "min_session_time_seconds", "max_session_time_seconds",
 )
 
+FEATURES_SCHEMA = T.StructType(
+    [T.StructField("user_id", T.StringType())]
+    + [USERS_TYPED_SCHEMA[c] for c in ("gender", "age", "language", "signup_method",
+                                       "date_account_created")]
+    + [T.StructField(c, T.LongType()) for c in FEATURE_COLUMNS[6:]])
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``{tables_dir}/{name}.parquet``."""
