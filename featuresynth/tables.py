@@ -76,3 +76,12 @@ FEATURES_SCHEMA = T.StructType(
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A path a file stream source accepts for the table ``name``.
+
+    A stream source lists a folder or a glob, not a single file; the bracket makes the table's
+    one file a glob that matches only itself (a folder of files works the same way).
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
