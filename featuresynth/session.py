@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew-join splitting,
 # and Arrow for the few pandas steps.
@@ -69,3 +69,19 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    A table stored as a few large row groups is scanned by a few tasks, and regular
+    expressions or parsing then run on only those cores. When the input has fewer partitions
+    than the session's default parallelism, rows are redistributed round-robin; a large
+    multi-file input is returned unchanged. Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
