@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import redaction as RD
+from ..sources.csv import read_csv_inferred, write_csv
 from . import models
 
 
@@ -49,3 +50,16 @@ def redact(spark: SparkSession, records: DataFrame, rules: DataFrame, project: s
     """Fit on ``records``, store the policy, reload it and apply the reloaded policy."""
     model_id, _ = fit_and_save(spark, records, rules, project)
     return apply_policy(records, load_policy(spark, project, model_id), check_cards)
+
+
+def redact_csv(spark: SparkSession, source: str, rules: DataFrame, project: str,
+               destination: str | None = None, check_cards: bool = False) -> DataFrame:
+    """The redaction job on a CSV file: read it without a schema, fit, store, reload, apply.
+
+    The redacted records are written as CSV to ``destination`` when one is given.
+    """
+    records = read_csv_inferred(spark, source)
+    out = redact(spark, records, rules, project, check_cards)
+    if destination is not None:
+        write_csv(out, destination)
+    return out

@@ -30,7 +30,9 @@ from ..functions.parsing import parse_number
 from ..operators import constraints as C
 from ..operators.typing import typed_columns
 from ..session import path_exists
-from ..tables import USERS_COLUMNS
+from ..sources.csv import read_csv_text
+from ..sources.zipcsv import read_zipped_csv
+from ..tables import SESSIONS_COLUMNS, SESSIONS_TYPED_SCHEMA, USERS_COLUMNS
 
 KEPT = "kept"
 
@@ -173,7 +175,6 @@ def read_sessions(spark: SparkSession, base: str) -> DataFrame:
     """The current typed sessions table."""
     version = _require(spark, base)
     if not path_exists(spark, version.sessions):
-        from ..tables import SESSIONS_TYPED_SCHEMA
         return spark.createDataFrame([], SESSIONS_TYPED_SCHEMA)
     return spark.read.parquet(version.sessions).select(
         "user_id", "action", "action_type", "action_detail", "device_type", "secs_elapsed")
@@ -220,3 +221,16 @@ def staging_clone(spark: SparkSession, table: str, staging: str, location: str)
 def insert_select(df: DataFrame, target: str) -> None:
     """Append the rows of ``df`` to the table ``target``, binding columns by position."""
     df.write.insertInto(target, overwrite=False)
+
+
+def seed_from_files(spark: SparkSession, users_path: str, sessions_path: str, base: str,
+                    max_rejected_users_share: float | None = None) -> SeedVersion:
+    """Seed from delivered CSV files: zip archives (``*.zip``) or plain or gzipped CSV."""
+    def load(path: str, columns: list[str]) -> DataFrame:
+        if path.endswith(".zip"):
+            return read_zipped_csv(spark, path, columns)
+        return read_csv_text(spark, path, columns)
+
+    users = load(users_path, [c.name for c in USERS_COLUMNS])
+    sessions = load(sessions_path, [c.name for c in SESSIONS_COLUMNS])
+    return seed_tables(spark, users, sessions, base, max_rejected_users_share)

@@ -61,3 +61,12 @@ def test_completed_runs_take_latest_link(spark):
                     "body")
     got = [tuple(r) for r in R.completed_model_runs(df).collect()]
     assert got == [("r1", "m", "new")]
+
+
+def test_json_field(spark):
+    from featuresynth.functions.json import json_field
+
+    # Made-up reply bodies for the test.
+    df = spark.createDataFrame([('{"project": {"_id": "p1"}}',), ('note {"project": {"_id": "p2"}}',),
+                                ('{"project": {"_id": "p3"', ), (None,)], "body string")
+    assert [r[0] for r in df.select(json_field("body", "$.project._id")).collect()] == ["p1", None, None, None]

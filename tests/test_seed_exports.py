@@ -96,3 +96,22 @@ def test_people_round_trip(spark, tables_dir, tmp_path):
     write_csv(people, path)
     back = read_csv(spark, path, people.schema)
     assert back.exceptAll(people).count() == 0 and people.exceptAll(back).count() == 0
+
+
+def test_seed_from_csv_files_and_redact_csv(spark, tables_dir, tmp_path):
+    from featuresynth.plans import redact as RP
+
+    users = read_table(spark, tables_dir, "users")
+    sessions = read_table(spark, tables_dir, "sessions")
+    write_csv(users, str(tmp_path / "users.csv"))
+    write_csv(sessions, str(tmp_path / "sessions.csv"))
+    base = str(tmp_path / "seed")
+    S.seed_from_files(spark, str(tmp_path / "users.csv"), str(tmp_path / "sessions.csv"), base)
+    kept = C.kept_sessions(sessions, C.accepted_users(users))
+    assert S.read_sessions(spark, base).exceptAll(kept).count() == 0
+    people = read_table(spark, tables_dir, "people")
+    write_csv(people, str(tmp_path / "people.csv"))
+    out = RP.redact_csv(spark, str(tmp_path / "people.csv"), read_table(spark, tables_dir, "pii_rules"),
+                        str(tmp_path / "project"), str(tmp_path / "people_redacted.csv"))
+    assert out.count() == people.count()
+    assert out.filter(F.col("email").isNotNull() & (F.col("email") != "[EMAIL]")).count() == 0
