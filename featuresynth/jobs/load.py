@@ -162,3 +162,50 @@ WHERE s.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = s
 """
 
 KNOWN_USER_SESSIONS_SQL = "SELECT * FROM sessions WHERE user_id IN (SELECT id FROM users)"
+
+_TYPED_USERS_COLUMNS = ", ".join(
+    {"date_account_created": f"{_day('date_account_created')} AS date_account_created",
+     "date_first_booking": f"{_ts('date_first_booking')} AS date_first_booking",
+     "age": f"{_num('age')} AS age"}.get(c.name, c.name) for c in USERS_COLUMNS)
+_BAD = {"date_account_created": _day, "date_first_booking": _ts, "age": _num}
+
+USERS_TYPED_SQL = (
+    f"SELECT {_TYPED_USERS_COLUMNS}, list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS NOT NULL AND ({f(c)}) IS NULL THEN '{c}' END" for c, f in _BAD.items())
+    + "], lambda x: x IS NOT NULL) AS bad_columns FROM users")
+
+
+def _violation_counts(table: str, specs, reasons: dict[str, str]) -> list[str]:
+    parts = []
+    for s in specs:
+        if s.max_length is not None:
+            parts.append(f"SELECT '{s.name}' AS column_name, 'too_long' AS reason, "
+                         f"count(*) FILTER (WHERE length({s.name}) > {s.max_length}) AS n FROM {table}")
+        if s.kind != "text":
+            check = {"date": _day, "timestamp": _ts, "number": _num}[s.kind](s.name)
+            parts.append(f"SELECT '{s.name}', '{reasons[s.kind]}', count(*) FILTER "
+                         f"(WHERE {s.name} IS NOT NULL AND ({check}) IS NULL) FROM {table}")
+    return parts
+
+
+_BAD_VALUE = {"date": "bad_value", "timestamp": "bad_value", "number": "bad_value"}
+USERS_TYPE_VIOLATIONS_SQL = ("SELECT column_name, reason, n AS n_rows FROM ("
+                             + " UNION ALL ".join(_violation_counts("users", USERS_COLUMNS, _BAD_VALUE))
+                             + ") WHERE n > 0")
+SESSIONS_TYPE_VIOLATIONS_SQL = ("SELECT column_name, reason, n AS n_rows FROM ("
+                                + " UNION ALL ".join(_violation_counts("sessions", SESSIONS_COLUMNS, _BAD_VALUE))
+                                + ") WHERE n > 0")
+
+_REPORT = {"date": "not_a_date", "timestamp": "not_a_timestamp", "number": "not_a_number"}
+LOAD_VIOLATION_REPORT_SQL = (
+    f"WITH {LOAD_CTES_SQL}, parts AS ("
+    + " UNION ALL ".join(
+        ["SELECT 'users' AS table_name, 'id' AS column_name, 'null_key' AS reason, "
+         "count(*) FILTER (WHERE id IS NULL) AS n FROM users",
+         "SELECT 'users', 'id', 'duplicate_key', count(*) FROM users WHERE id IN "
+         "(SELECT id FROM (SELECT DISTINCT * FROM users) GROUP BY id HAVING count(*) > 1)",
+         "SELECT 'sessions', 'user_id', 'orphan', count(*) FROM sessions WHERE user_id IS NOT NULL "
+         "AND user_id NOT IN (SELECT id FROM accepted)"]
+        + [f"SELECT 'users', {p[len('SELECT '):]}" for p in _violation_counts("users", USERS_COLUMNS, _REPORT)]
+        + [f"SELECT 'sessions', {p[len('SELECT '):]}" for p in _violation_counts("sessions", SESSIONS_COLUMNS, _REPORT)])
+    + ") SELECT table_name, column_name, reason, n AS n_lines FROM parts WHERE n > 0")

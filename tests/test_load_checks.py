@@ -12,6 +12,10 @@ from featuresynth.tables import read_table
 from .oracle import assert_same_rows
 
 CASES = [
+    (load.users_typed, load.USERS_TYPED_SQL),
+    (load.users_type_violations, load.USERS_TYPE_VIOLATIONS_SQL),
+    (load.sessions_type_violations, load.SESSIONS_TYPE_VIOLATIONS_SQL),
+    (load.load_violation_report, load.LOAD_VIOLATION_REPORT_SQL),
     (load.sessions_typed, load.SESSIONS_TYPED_SQL),
     (load.first_active_parsed, load.FIRST_ACTIVE_PARSED_SQL),
     (load.users_key_violations, load.USERS_KEY_VIOLATIONS_SQL),
