@@ -139,9 +139,21 @@ def classify_users(users: DataFrame) -> DataFrame:
 
 
 def accepted_users(users: DataFrame) -> DataFrame:
-    """Typed users lines the seed load accepts; ``id`` is unique and non-NULL."""
-    return (classify_users(users).filter(F.col("reason").isNull())
-            .select(*typed_columns(USERS_COLUMNS)))
+    """Typed users lines the seed load accepts; ``id`` is unique and non-NULL.
+
+    An id is accepted only when all of its lines are identical and that line is valid, so a
+    single group-by on id decides it: the smallest and largest line fingerprints agree exactly
+    when the id has one distinct line, and the smallest line is that line. Both are mergeable,
+    so lines of one id are combined on the map side (one shuffle instead of a distinct, a
+    count and a join).
+    """
+    fingerprint = line_fingerprint(USER_COLUMN_NAMES)
+    per_id = (users.filter(F.col("id").isNotNull())
+              .groupBy("id")
+              .agg(F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi"),
+                   F.min(F.struct(*[F.col(c) for c in USER_COLUMN_NAMES])).alias("_line")))
+    single = per_id.filter(F.col("_lo") == F.col("_hi")).select("_line.*")
+    return single.filter(users_line_reason().isNull()).select(*typed_columns(USERS_COLUMNS))
 
 
 def users_quarantine(users: DataFrame) -> DataFrame:
