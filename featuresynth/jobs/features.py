@@ -46,7 +46,7 @@ def features_without_load_filter(spark: SparkSession, tables_dir: str) -> DataFr
     return FE.features_without_load_filter(sessions, users)
 
 
-# --- reference SQL (DuckDB dialect), used by the tests ------------------------------------------
+# --- the same results as DuckDB SQL, used by the tests to cross-check the Spark plans ------------
 
 _ROLLUP = """
 SELECT user_id, count(*) AS n, count(DISTINCT action_type) AS u,

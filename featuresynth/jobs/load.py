@@ -72,7 +72,7 @@ def sessions_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.sessions_quarantine(read_table(spark, tables_dir, "sessions"), C.accepted_users(users))
 
 
-# --- reference SQL (DuckDB dialect) over views named after the tables, used by the tests -------
+# --- the same results as DuckDB SQL over views named after the tables, used by the tests ------
 
 # Shape checks shared by the statements below.
 _NUM = r"regexp_full_match({c}, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')"

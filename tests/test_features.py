@@ -1,4 +1,4 @@
-"""The feature table and booking counts agree with reference SQL."""
+"""The feature table and booking counts agree with independent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -18,5 +18,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, mid_tables_dir, job, sql):
+def test_matches_duckdb_sql(spark, mid_tables_dir, job, sql):
     assert_same_rows(job(spark, mid_tables_dir), mid_tables_dir, sql)
