@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import parse_number
 from ..operators import constraints as C
 from ..plans import seed as S
-from ..session import run_dir
+from ..session import run_dir, spread
 from ..tables import read_table
 
 
@@ -18,7 +18,7 @@ def seed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load users and sessions into typed tables; the typed sessions table left behind."""
     base = run_dir(spark, "seed")
     S.seed_tables(spark, read_table(spark, tables_dir, "users"),
-                  read_table(spark, tables_dir, "sessions"), base)
+                  spread(read_table(spark, tables_dir, "sessions")), base)
     S.register_tables(spark, base, f"userbookings_{uuid.uuid4().hex[:8]}")
     return S.read_sessions(spark, base)
 
@@ -27,7 +27,7 @@ def sessions_staging_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed, then stage the typable sessions lines and append those of known users by position."""
     base = run_dir(spark, "staging")
     users = read_table(spark, tables_dir, "users")
-    sessions = read_table(spark, tables_dir, "sessions")
+    sessions = spread(read_table(spark, tables_dir, "sessions"))
     S.seed_tables(spark, users, sessions, base + "/seed")
     db = f"userbookings_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
