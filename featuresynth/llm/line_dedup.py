@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featuresynth.session import materialize
+
 LINE_WHITESPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -48,9 +50,11 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     per_document = keyed.select(F.explode(F.array_distinct(
         F.transform(_lines(F.col("text")), line_key))).alias("line_key"))
-    common = (per_document.filter(short).groupBy(hashed.alias("line_hash"))
-              .agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") >= min_docs)
-              .select("line_hash"))
+    # Written out, the common lines no longer share the partitioning of their count, and the
+    # join below can split a line that a large part of the documents has.
+    common = materialize(per_document.filter(short).groupBy(hashed.alias("line_hash"))
+                         .agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") >= min_docs)
+                         .select("line_hash"))
 
     at = (keyed.select("key", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
           .select("key", "position", line_key(F.col("line")).alias("line_key"))
