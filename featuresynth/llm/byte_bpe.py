@@ -25,7 +25,7 @@ PRETOKEN_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
                     r"""|\s+(?!\S)|\s+""")
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PRETOKENS = 400_000
+CACHED_PRETOKENS = 100_000
 CACHED_LENGTH = 64
 
 # Byte b is written as the character U+0100 + b: always a letter, never white space.

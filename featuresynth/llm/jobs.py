@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuresynth.llm import fingerprints, toxicity
 from featuresynth.llm.byte_bpe import ByteBpe
 from featuresynth.llm.line_dedup import drop_common_lines
 from featuresynth.llm.mixing import mix_plan
-from featuresynth.llm import toxicity
+from featuresynth.llm.neighbours import edited_by_next, in_ranges, packed, with_next
+from featuresynth.llm.secrets import secret_spans
 from featuresynth.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -64,3 +66,41 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.score(weights, F.col("text")).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def span_columns(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
+    """Counts of the base kinds, a digest of their spans, and the list of all spans."""
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return [*map(count, kinds),
+            _sha256(listed(F.filter(spans, lambda s: s["kind"].isin(*kinds)))).alias("base_sha256"),
+            listed(spans).alias("spans")]
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by format and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secret_spans(F.col("text")).alias("found"))
+    return found.select("doc_id", *span_columns(F.col("found"), ("assign", "access", "hex")))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and their likeness.
+
+    In the edited copy the second half is replaced by the beginning of the next document, in
+    descending order of ids. It shows that a fingerprint survives an edit of half the text while
+    the next document itself stays unlike.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    surprise = fingerprints.byte_surprise(docs)
+    own = in_ranges(docs, "doc_id", "text").select(
+        "doc_id", "at", "tie", "range", "guest",
+        F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        fingerprints.fingerprint(F.col("text"), surprise).alias("fingerprint"),
+        packed(F.col("text")).alias("packed"))
+    return edited_by_next(with_next(own, ["packed", "fingerprint"]), surprise)
