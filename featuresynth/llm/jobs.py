@@ -10,6 +10,7 @@ from featuresynth.llm.byte_bpe import ByteBpe
 from featuresynth.llm.line_dedup import drop_common_lines
 from featuresynth.llm.mixing import mix_plan
 from featuresynth.llm.neighbours import edited_by_next, in_ranges, packed, with_next
+from featuresynth.llm.personal_data import KINDS, personal_spans
 from featuresynth.llm.secrets import secret_spans
 from featuresynth.tables import read_table
 
@@ -68,17 +69,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
-def span_columns(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
-    """Counts of the base kinds, a digest of their spans, and the list of all spans."""
+def span_columns(spans: Column, base: Column, kinds: tuple[str, ...]) -> list[Column]:
+    """Counts of the base spans by kind, a digest of them, and the list of all spans."""
     def listed(some: Column) -> Column:
         return F.array_join(F.transform(some, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return [*map(count, kinds),
-            _sha256(listed(F.filter(spans, lambda s: s["kind"].isin(*kinds)))).alias("base_sha256"),
+            _sha256(listed(base)).alias("base_sha256"),
             listed(spans).alias("spans")]
 
 
@@ -86,7 +87,16 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by format and all spans."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = docs.select("doc_id", secret_spans(F.col("text")).alias("found"))
-    return found.select("doc_id", *span_columns(F.col("found"), ("assign", "access", "hex")))
+    kinds = ("assign", "access", "hex")
+    fixed = F.filter("found", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *span_columns(F.col("found"), fixed, kinds))
+
+
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    found = personal_spans(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("found", lambda s: s["base"])
+    return found.select(F.col("id").alias("doc_id"), *span_columns(F.col("found"), base, KINDS))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
