@@ -12,6 +12,7 @@ from featuresynth.llm.mixing import mix_plan
 from featuresynth.llm.neighbours import edited_by_next, in_ranges, packed, with_next
 from featuresynth.llm.personal_data import KINDS, personal_spans
 from featuresynth.llm.secrets import secret_spans
+from featuresynth.llm.similar_documents import similar_components
 from featuresynth.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -114,3 +115,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.fingerprint(F.col("text"), surprise).alias("fingerprint"),
         packed(F.col("text")).alias("packed"))
     return edited_by_next(with_next(own, ["packed", "fingerprint"]), surprise)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    found = similar_components(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
