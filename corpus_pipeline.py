@@ -16,6 +16,7 @@ from featuresynth.llm.byte_bpe import ByteBpe
 from featuresynth.llm.jobs import TOXIC_FROM, toxicity_weights
 from featuresynth.llm.line_dedup import drop_common_lines
 from featuresynth.llm.mixing import mix_documents
+from featuresynth.llm.similar_documents import keep_one_of_each
 from featuresynth.session import run_dir
 
 
@@ -38,6 +39,11 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
                          for c in docs.columns))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return keep_one_of_each(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and leave out documents so that the sources reach their target weights."""
     return mix_documents(docs)
@@ -53,6 +59,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_lines),
+    ("near copies", drop_near_copies),
     ("source mix", mix_sources),
     ("byte-level BPE", encode),
 ]
