@@ -25,6 +25,8 @@ from featuresynth.llm.words import hashed_words, mix, shingles
 from featuresynth.session import materialize
 
 PIVOT_ROUNDS = 2
+PARITY_BITS = 1024
+WANTED_BITS = 1 << 23
 
 
 def document_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -60,11 +62,16 @@ def common_shingles(docs: DataFrame, text_col: str, size: int, at_most: int) ->
 
 
 def shingle_prefixes(text: Column, common: Broadcast, size: int, percent: int) -> Column:
-    """Size, fingerprint and prefix of a text's shingle set."""
+    """Size, fingerprint, parity bits and prefix of a text's shingle set.
+
+    Parity bit i tells whether an odd number of shingles fall on i. Two sets differ in at least
+    as many shingles as parity bits, which rules out most pairs without their sets.
+    """
     def run(texts: pa.Array) -> pa.Array:
         frequent, n_frequent = common.value
         totals = {k: np.zeros(len(texts), np.int64) for k in ("n", "sum_a", "sum_b")}
         prefixes, lengths = [], np.zeros(len(texts), np.int64)
+        parity = np.zeros((len(texts), PARITY_BITS // 8), np.uint8)
         for first, rows, owners, found in document_sets(texts, size):
             n = np.bincount(owners, minlength=rows)
             here = slice(first, first + rows)
@@ -75,6 +82,9 @@ def shingle_prefixes(text: Column, common: Broadcast, size: int, percent: int) -
                 if len(filled):
                     sums = np.add.reduceat(mix(found + np.uint64(salt)), starts[filled])
                     totals[k][first + filled] = sums.view(np.int64)
+            bit = (mix(found) % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = np.bincount(owners * PARITY_BITS + bit, minlength=rows * PARITY_BITS) & 1
+            parity[here] = np.packbits(odd.reshape(rows, -1).astype(np.uint8), axis=1)
             often = np.zeros(len(found), np.int64)
             if len(frequent):
                 at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
@@ -86,26 +96,65 @@ def shingle_prefixes(text: Column, common: Broadcast, size: int, percent: int) -
             lengths[here] = length
         flat = np.concatenate(prefixes or [np.zeros(0, np.uint64)]).view(np.int64)
         ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+        words = PARITY_BITS // 64
+        signs = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * words, pa.int32()),
+                                         pa.array(parity.view(np.int64).ravel()))
         return pa.StructArray.from_arrays(
-            [*map(pa.array, totals.values()), pa.ListArray.from_arrays(ends, pa.array(flat))],
-            [*totals, "prefix"])
+            [*map(pa.array, totals.values()), signs, pa.ListArray.from_arrays(ends, pa.array(flat))],
+            [*totals, "parity", "prefix"])
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "n long, sum_a long, sum_b long, prefix array<long>")(text)
+    return F.arrow_udf(run, "n long, sum_a long, sum_b long, parity array<long>, "
+                            "prefix array<long>")(text)
 
 
-def shingle_sets(text: Column, size: int) -> Column:
-    """All distinct shingles of a text."""
-    def run(texts: pa.Array) -> pa.Array:
-        counts, parts = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint64)]
-        for first, rows, owners, found in document_sets(texts, size):
-            counts[first:first + rows] = np.bincount(owners, minlength=rows)
+def _place(member: Column) -> Column:
+    return F.pmod(F.xxhash64(member), F.lit(WANTED_BITS))
+
+
+def shingle_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The distinct shingles (``shingles``) of the texts whose ``member`` is in ``wanted``.
+
+    A bit table of fixed size first rules out most others where they are read, so that their
+    texts are never shuffled; the join that follows is exact.
+    """
+    place = _place(F.col("member"))
+    rows = (wanted.groupBy(F.floor(place / 64).alias("word"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")))
+                 .alias("bits")).collect())
+    table = np.zeros(WANTED_BITS // 64, np.int64)
+    for row in rows:
+        table[row.word] = row.bits
+    bits = texts.sparkSession.sparkContext.broadcast(table)
+
+    def run(texts: pa.Array, places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        chosen = (bits.value[at >> 6] >> (at & 63) & 1).astype(bool)
+        some = texts.filter(pa.array(chosen))
+        sizes, parts = np.zeros(len(some), np.int64), [np.zeros(0, np.uint64)]
+        for first, n_rows, owners, found in document_sets(some, size):
+            sizes[first:first + n_rows] = np.bincount(owners, minlength=n_rows)
             parts.append(found)
+        counts = np.zeros(len(texts), np.int64)
+        counts[chosen] = sizes
         ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
         return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts).view(np.int64)))
 
-    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "array<long>")(text)
+    run.__annotations__ = {"texts": pa.Array, "places": pa.Array, "return": pa.Array}
+    sets = texts.select("member", F.arrow_udf(run, "array<long>")("text", place).alias("shingles"))
+    return sets.filter(F.size("shingles") > 0).join(wanted, "member", "left_semi").dropDuplicates(["member"])
+
+
+def _possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sizes and parity bits allow to be similar enough."""
+    left = members.select(F.col("member").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("p_a"))
+    right = members.select(F.col("member").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("p_b"))
+    differ = F.aggregate(F.zip_with("p_a", "p_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    # With s shingles in both sets and d in one only, 100 s >= percent (s + d) bounds d.
+    return (pairs.join(left, "a").join(right, "b")
+            .filter((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+            .select("a", "b"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -132,26 +181,23 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared_order = docs.sparkSession.sparkContext.broadcast(common)
     hashed = docs.select(F.col(id_col).alias("id"),
                          shingle_prefixes(F.col(text_col), shared_order, shingle_words, percent).alias("s"))
-    hashed = materialize(hashed.select("id", "s.n", "s.sum_a", "s.sum_b", "s.prefix"))
+    hashed = materialize(hashed.select("id", "s.*"))
 
     # Equal sets are one member, equal prefixes and sizes one group.
     same_set = ["n", "sum_a", "sum_b"]
-    members = materialize(
-        hashed.filter("n > 0").withColumn("group", F.xxhash64("n", "prefix"))
-        .groupBy(*same_set, "group").agg(F.min("id").alias("member")))
-    groups = members.groupBy("group").agg(F.min("member").alias("leader"), F.count("*").alias("n_members"))
-    led = (hashed.filter("n > 0").select(F.col("id").alias("leader"), "prefix")
-           .join(groups, "leader").dropDuplicates(["leader"]))
-    indexed = led.select("group", "n_members", F.explode(F.array_distinct("prefix")).alias("shingle"))
-    meeting = (indexed.withColumn("met", F.sum("n_members").over(Window.partitionBy("shingle")))
+    grouped = hashed.filter("n > 0").withColumn("group", F.xxhash64("n", "prefix"))
+    members = materialize(grouped.groupBy(*same_set, "group")
+                          .agg(F.min("id").alias("member"), F.first("parity").alias("parity")))
+    indexed = (grouped.select("group", "prefix").dropDuplicates(["group"])
+               .select("group", F.explode(F.array_distinct("prefix")).alias("shingle")))
+    meeting = (indexed.withColumn("met", F.count("*").over(Window.partitionBy("shingle")))
                .filter("met > 1").select("group", "shingle"))
-    entries = materialize(meeting.join(members.select("group", "member", "n"), "group")
+    # The members of one group meet under the group's own number.
+    crowded = members.groupBy("group").count().filter("count > 1").select("group", F.col("group").alias("shingle"))
+    entries = materialize(meeting.union(crowded).join(members.select("group", "member", "n"), "group")
                           .select("shingle", "member", "n"))
-
     texts = docs.select(F.col(id_col).alias("member"), F.col(text_col).alias("text"))
     wanted = entries.select("member").distinct()
-    sets = materialize(texts.join(wanted, "member", "left_semi").dropDuplicates(["member"])
-                       .select("member", shingle_sets(F.col("text"), shingle_words).alias("shingles")))
 
     labels = wanted.withColumn("component", F.col("member"))
     links = None
@@ -171,11 +217,15 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         pairs = (met.filter(fits & (F.col("component") != F.col("pivot.component")))
                  .select(F.least("member", "pivot.member").alias("a"),
                          F.greatest("member", "pivot.member").alias("b")).distinct())
-        found = materialize(_verified(pairs, sets, percent))
+        likely = materialize(_possible(pairs, members, percent))
+        if likely.isEmpty():
+            continue
+        both = likely.select(F.col("a").alias("member")).union(likely.select("b")).distinct()
+        found = materialize(_verified(likely, shingle_sets(texts, both, shingle_words), percent))
         links = found if links is None else links.union(found)
         joined = connected_components(links)
-        labels = (wanted.join(joined.withColumnRenamed("node", "member"), "member", "left")
-                  .select("member", F.coalesce("component", "member").alias("component")))
+        labels = materialize(wanted.join(joined.withColumnRenamed("node", "member"), "member", "left")
+                             .select("member", F.coalesce("component", "member").alias("component")))
 
     of_member = members.join(labels, "member", "left").select(
         *same_set, F.coalesce("component", "member").alias("component"))
