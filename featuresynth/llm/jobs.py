@@ -11,6 +11,7 @@ from featuresynth.llm.line_dedup import drop_common_lines
 from featuresynth.llm.mixing import mix_plan
 from featuresynth.llm.neighbours import edited_by_next, in_ranges, packed, with_next
 from featuresynth.llm.personal_data import KINDS, personal_spans
+from featuresynth.llm.repeated_passages import repeated_passages
 from featuresynth.llm.secrets import secret_spans
 from featuresynth.llm.similar_documents import similar_components
 from featuresynth.tables import read_table
@@ -121,3 +122,9 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     found = similar_components(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share with a document of smaller id."""
+    found = repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuresynth.llm.components import connected_components
+from featuresynth.llm.selected import hashes_of
 from featuresynth.llm.words import hashed_words, mix, shingles
 from featuresynth.session import materialize
 
 PIVOT_ROUNDS = 2
 PARITY_BITS = 1024
-WANTED_BITS = 1 << 23
 
 
 def document_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -108,41 +108,9 @@ def shingle_prefixes(text: Column, common: Broadcast, size: int, percent: int) -
                             "prefix array<long>")(text)
 
 
-def _place(member: Column) -> Column:
-    return F.pmod(F.xxhash64(member), F.lit(WANTED_BITS))
-
-
 def shingle_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The distinct shingles (``shingles``) of the texts whose ``member`` is in ``wanted``.
-
-    A bit table of fixed size first rules out most others where they are read, so that their
-    texts are never shuffled; the join that follows is exact.
-    """
-    place = _place(F.col("member"))
-    rows = (wanted.groupBy(F.floor(place / 64).alias("word"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")))
-                 .alias("bits")).collect())
-    table = np.zeros(WANTED_BITS // 64, np.int64)
-    for row in rows:
-        table[row.word] = row.bits
-    bits = texts.sparkSession.sparkContext.broadcast(table)
-
-    def run(texts: pa.Array, places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        chosen = (bits.value[at >> 6] >> (at & 63) & 1).astype(bool)
-        some = texts.filter(pa.array(chosen))
-        sizes, parts = np.zeros(len(some), np.int64), [np.zeros(0, np.uint64)]
-        for first, n_rows, owners, found in document_sets(some, size):
-            sizes[first:first + n_rows] = np.bincount(owners, minlength=n_rows)
-            parts.append(found)
-        counts = np.zeros(len(texts), np.int64)
-        counts[chosen] = sizes
-        ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts).view(np.int64)))
-
-    run.__annotations__ = {"texts": pa.Array, "places": pa.Array, "return": pa.Array}
-    sets = texts.select("member", F.arrow_udf(run, "array<long>")("text", place).alias("shingles"))
-    return sets.filter(F.size("shingles") > 0).join(wanted, "member", "left_semi").dropDuplicates(["member"])
+    """The distinct shingles (``shingles``) of the texts whose ``member`` is in ``wanted``."""
+    return hashes_of(texts, wanted, lambda some: document_sets(some, size), "shingles")
 
 
 def _possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
