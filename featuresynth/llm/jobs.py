@@ -12,6 +12,7 @@ from featuresynth.llm.mixing import mix_plan
 from featuresynth.llm.neighbours import edited_by_next, in_ranges, packed, with_next
 from featuresynth.llm.personal_data import KINDS, personal_spans
 from featuresynth.llm.repeated_passages import repeated_passages
+from featuresynth.llm.search import top_documents
 from featuresynth.llm.secrets import secret_spans
 from featuresynth.llm.similar_documents import similar_components
 from featuresynth.tables import read_table
@@ -128,3 +129,10 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that documents share with a document of smaller id."""
     found = repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def documents_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every hundredth document taken as a query, itself included."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = top_documents(docs, docs.filter(F.col("doc_id") % 100 == 0))
+    return found.withColumnRenamed("id", "doc_id")

@@ -43,11 +43,11 @@ def document_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.nda
 def common_shingles(docs: DataFrame, text_col: str, size: int, at_most: int) -> tuple:
     """The shingles met most often, ascending, and how often: an order for the prefixes.
 
-    Every batch of documents counts its own shingles and reports those in two documents or more.
+    Every few thousand documents count their own shingles and report those in two documents or more.
     Any order gives the same join, so a count that misses scattered ones only costs time.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 4_000) for b in batches for i in range(0, b.num_rows, 4_000)):
             parts = [found for *_, found in document_sets(batch.column(0), size)]
             values, n = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"shingle": values[n > 1].view(np.int64),

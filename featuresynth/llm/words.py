@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 19
+SLICE_ROWS = 1_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -94,18 +95,21 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 
     A longer text makes a chunk of its own; NULL counts as the empty text.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(texts):
-        stop = int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, side="right")) - 1
-        stop = min(max(stop, row + 1), len(texts))
-        yield row, raw[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row]
-        row = stop
+    for begin in range(0, len(texts), SLICE_ROWS):
+        some = pc.fill_null(texts.slice(begin, SLICE_ROWS).cast(pa.large_string()), "")
+        if isinstance(some, pa.ChunkedArray):
+            some = some.combine_chunks()
+        _, offsets, data = some.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[some.offset:some.offset + len(some) + 1]
+        raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        row = 0
+        while row < len(some):
+            stop = int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, side="right")) - 1
+            stop = min(max(stop, row + 1), len(some))
+            yield begin + row, raw[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row]
+            row = stop
+    # Workers live on between tasks; what they no longer use goes back to the executor.
+    pa.default_memory_pool().release_unused()
 
 
 def hashed_words(texts: pa.Array, separators: bytes = WHITESPACE,
