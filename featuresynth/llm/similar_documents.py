@@ -6,8 +6,8 @@ with the same prefix and size form one group that is indexed once; where groups
 members are expanded and verified.
 
 Groups of near copies would still give pairs without end. So the members that share a prefix
-element are first compared with one pivot, found links merge them into components, and only
-members of different components are compared further. The components are those of all links.
+element are first compared with one pivot, and found links merge them into components. Then only
+members of different components are compared. The components are those of all links.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from featuresynth.llm.selected import hashes_of
 from featuresynth.llm.words import hashed_words, mix, shingles
 from featuresynth.session import materialize
 
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 PARITY_BITS = 1024
 
 
@@ -176,15 +176,25 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                            F.min_by(F.struct("member", "n", "component"),
                                     F.xxhash64(F.lit(step), "member")).alias("pivot"))
                       .filter("low < high").select("shingle", "pivot"))
-        if step < PIVOT_ROUNDS:
-            met = labeled.join(open_lists, "shingle")
-        else:
+        last = step == PIVOT_ROUNDS
+        if last:
             rest = labeled.join(open_lists.select("shingle"), "shingle", "left_semi")
             met = rest.join(rest.select("shingle", F.struct("member", "n", "component").alias("pivot")), "shingle")
+            met = met.filter(F.col("member") < F.col("pivot.member"))
+        else:
+            met = labeled.join(open_lists, "shingle")
         fits = (percent * F.greatest("n", "pivot.n") <= 100 * F.least("n", "pivot.n"))
         pairs = (met.filter(fits & (F.col("component") != F.col("pivot.component")))
-                 .select(F.least("member", "pivot.member").alias("a"),
-                         F.greatest("member", "pivot.member").alias("b")).distinct())
+                 .groupBy(F.least("member", "pivot.member").alias("a"),
+                          F.greatest("member", "pivot.member").alias("b"))
+                 .agg(F.count("*").alias("met"), F.max(F.greatest("n", "pivot.n")).alias("more"),
+                      F.max(F.least("n", "pivot.n")).alias("fewer")))
+        if last:
+            # Every common prefix element has been counted now, and similar sets have several:
+            # all but (size - overlap) of the prefix that ends first.
+            overlap = F.ceil(percent * (F.col("more") + F.col("fewer")) / (100 + percent))
+            pairs = pairs.filter(F.col("met") >= overlap - F.ceil(percent * F.col("more") / 100) + 1)
+        pairs = pairs.select("a", "b")
         likely = materialize(_possible(pairs, members, percent))
         if likely.isEmpty():
             continue
