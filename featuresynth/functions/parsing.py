@@ -2,7 +2,8 @@
 
 Every parser returns NULL for text that does not have the required shape, never raises, and
 keeps NULL as NULL. Shapes are checked with ASCII patterns before the cast, because Spark's
-casts are more lenient (they accept ``2021-2-3``, five-digit years and non-ASCII digits).
+casts are more lenient (they accept ``2021-2-3``, five-digit years and non-ASCII digits). The
+patterns end in ``\\z`` because ``$`` would also match before a trailing line end.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 # A decimal number with optional sign, fraction and exponent; surrounding white space allowed.
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # A calendar day written YYYY-MM-DD.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A calendar day, optionally followed by a space and HH:MM:SS.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Fourteen digits yyyyMMddHHmmss.
-COMPACT_TIMESTAMP_PATTERN = r"^[0-9]{14}$"
+COMPACT_TIMESTAMP_PATTERN = r"^[0-9]{14}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -205,7 +205,10 @@ def register_tables(spark: SparkSession, base: str, database: str) -> None:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {table}")
         else:
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+            # The sessions files also hold the text of rejected lines, which is no table column.
+            columns = (SESSIONS_TYPED_SCHEMA if name == "sessions" else spark.read.parquet(path).schema)
+            spec = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns)
+            spark.sql(f"CREATE TABLE {table} ({spec}) USING parquet LOCATION '{path}'")
 
 
 # --- staging and append by position ----------------------------------------------------------
