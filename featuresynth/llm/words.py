@@ -7,6 +7,7 @@ so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -90,6 +91,17 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on between tasks.
+
+    ``malloc_trim`` exists only in the GNU C library; elsewhere the allocator decides.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split a text column into (first row, UTF-8 bytes, row offsets) of about CHUNK_BYTES.
 
@@ -108,8 +120,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
             stop = min(max(stop, row + 1), len(some))
             yield begin + row, raw[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row]
             row = stop
-    # Workers live on between tasks; what they no longer use goes back to the executor.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def hashed_words(texts: pa.Array, separators: bytes = WHITESPACE,
