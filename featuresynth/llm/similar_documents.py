@@ -6,8 +6,9 @@ with the same prefix and size form one group that is indexed once; where groups
 members are expanded and verified.
 
 Groups of near copies would still give pairs without end. So the members that share a prefix
-element are first compared with one pivot, and found links merge them into components. Then only
-members of different components are compared. The components are those of all links.
+element are first compared with a pivot, and found links merge them into components. Then only
+members of different components are compared, and the join itself drops pairs whose parity bits
+rule out a link. The components are those of all links.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from featuresynth.llm.selected import hashes_of
 from featuresynth.llm.words import hashed_words, mix, shingles
 from featuresynth.session import materialize
 
-PIVOT_ROUNDS = 1
+PIVOTS = 4
 PARITY_BITS = 1024
 
 
@@ -113,16 +114,13 @@ def shingle_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return hashes_of(texts, wanted, lambda some: document_sets(some, size), "shingles")
 
 
-def _possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that their sizes and parity bits allow to be similar enough."""
-    left = members.select(F.col("member").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("p_a"))
-    right = members.select(F.col("member").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("p_b"))
-    differ = F.aggregate(F.zip_with("p_a", "p_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                         F.lit(0), lambda total, n: total + n)
+def _may_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether sizes ``n`` and ``parity`` bits allow two sets to be similar enough."""
+    differ = F.lit(0)
+    for i in range(PARITY_BITS // 64):
+        differ += F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i]))
     # With s shingles in both sets and d in one only, 100 s >= percent (s + d) bounds d.
-    return (pairs.join(left, "a").join(right, "b")
-            .filter((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-            .select("a", "b"))
+    return (100 + percent) * differ <= (100 - percent) * (a["n"] + b["n"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -135,6 +133,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _labels(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The component of every member, its own number where it has no link."""
+    joined = connected_components(links).withColumnRenamed("node", "member")
+    return materialize(members.join(joined, "member", "left")
+                       .select("member", F.coalesce("component", "member").alias("component")))
+
+
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 5, percent: int = 75,
                        max_common: int = 200_000) -> DataFrame:
@@ -167,43 +172,37 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("member"), F.col(text_col).alias("text"))
     wanted = entries.select("member").distinct()
 
-    labels = wanted.withColumn("component", F.col("member"))
-    links = None
-    for step in range(PIVOT_ROUNDS + 1):
-        labeled = entries.join(labels, "member")
-        open_lists = (labeled.groupBy("shingle")
-                      .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                           F.min_by(F.struct("member", "n", "component"),
-                                    F.xxhash64(F.lit(step), "member")).alias("pivot"))
-                      .filter("low < high").select("shingle", "pivot"))
-        last = step == PIVOT_ROUNDS
-        if last:
-            rest = labeled.join(open_lists.select("shingle"), "shingle", "left_semi")
-            met = rest.join(rest.select("shingle", F.struct("member", "n", "component").alias("pivot")), "shingle")
-            met = met.filter(F.col("member") < F.col("pivot.member"))
-        else:
-            met = labeled.join(open_lists, "shingle")
-        fits = (percent * F.greatest("n", "pivot.n") <= 100 * F.least("n", "pivot.n"))
-        pairs = (met.filter(fits & (F.col("component") != F.col("pivot.component")))
-                 .groupBy(F.least("member", "pivot.member").alias("a"),
-                          F.greatest("member", "pivot.member").alias("b"))
-                 .agg(F.count("*").alias("met"), F.max(F.greatest("n", "pivot.n")).alias("more"),
-                      F.max(F.least("n", "pivot.n")).alias("fewer")))
-        if last:
-            # Every common prefix element has been counted now, and similar sets have several:
-            # all but (size - overlap) of the prefix that ends first.
-            overlap = F.ceil(percent * (F.col("more") + F.col("fewer")) / (100 + percent))
-            pairs = pairs.filter(F.col("met") >= overlap - F.ceil(percent * F.col("more") / 100) + 1)
-        pairs = pairs.select("a", "b")
-        likely = materialize(_possible(pairs, members, percent))
-        if likely.isEmpty():
-            continue
+    sets = members.select("member", F.struct("n", "parity").alias("set"))
+    size_fits = percent * F.greatest("n", "other.n") <= 100 * F.least("n", "other.n")
+    pair = [F.least("member", "other.member").alias("a"), F.greatest("member", "other.member").alias("b")]
+
+    def verified(likely: DataFrame) -> DataFrame:
         both = likely.select(F.col("a").alias("member")).union(likely.select("b")).distinct()
-        found = materialize(_verified(likely, shingle_sets(texts, both, shingle_words), percent))
-        links = found if links is None else links.union(found)
-        joined = connected_components(links)
-        labels = materialize(wanted.join(joined.withColumnRenamed("node", "member"), "member", "left")
-                             .select("member", F.coalesce("component", "member").alias("component")))
+        return materialize(_verified(likely, shingle_sets(texts, both, shingle_words), percent))
+
+    # A pivot may be unlike most others, so the lists of one group of near copies use several.
+    chance = F.xxhash64(F.pmod("shingle", F.lit(PIVOTS)), "member")
+    pivots = entries.groupBy("shingle").agg(F.min_by(F.struct("member", "n"), chance).alias("other"))
+    met = entries.join(pivots, "shingle").filter(size_fits & (F.col("member") != F.col("other.member")))
+    links = verified(materialize(
+        met.select(*pair).distinct()
+        .join(sets.withColumnsRenamed({"member": "a", "set": "set_a"}), "a")
+        .join(sets.withColumnsRenamed({"member": "b", "set": "set_b"}), "b")
+        .filter(_may_link(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")))
+    labels = _labels(wanted, links)
+
+    labeled = entries.join(labels, "member")
+    open_lists = (labeled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                  .filter("low < high").select("shingle"))
+    rest = (labeled.join(open_lists, "shingle", "left_semi").join(sets, "member")
+            .select("shingle", "member", "component", "n", "set.parity"))
+    others = rest.select("shingle", F.struct("member", "component", "n", "parity").alias("other"))
+    met = rest.join(others, "shingle").filter(
+        (F.col("member") < F.col("other.member")) & (F.col("component") != F.col("other.component"))
+        & size_fits & _may_link(F.struct("n", "parity"), F.col("other"), percent))
+    likely = materialize(met.select(*pair).distinct())
+    if not likely.isEmpty():
+        labels = _labels(wanted, links.union(verified(likely)))
 
     of_member = members.join(labels, "member", "left").select(
         *same_set, F.coalesce("component", "member").alias("component"))

@@ -70,6 +70,17 @@ def test_equals_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in want.values()})
 
 
+def test_links_inside_groups_of_equal_prefixes(spark):
+    """Of three texts, two differ in the last word only; the third differs in the first word."""
+    rows = []
+    for i in range(3000):
+        middle = " ".join(f"m{i}.{k}" for k in range(10))
+        rows += [(3 * i, f"other {middle} end"), (3 * i + 1, f"one {middle} x"), (3 * i + 2, f"one {middle} y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.id: r.component_id for r in similar_components(docs).collect()}
+    assert got == {n: n - (n % 3 == 2) for n, _ in rows}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100 + i, 100) for i in range(1, 30)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
