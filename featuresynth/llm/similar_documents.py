@@ -7,8 +7,8 @@ members are expanded and verified.
 
 Groups of near copies would still give pairs without end. So the members that share a prefix
 element are first compared with a pivot, and found links merge them into components. Then only
-members of different components are compared, and the join itself drops pairs whose parity bits
-rule out a link. The components are those of all links.
+members of different components are compared; where many meet, the join itself drops the pairs
+whose parity bits rule out a link. The components are those of all links.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from featuresynth.llm.words import hashed_words, mix, shingles
 from featuresynth.session import materialize
 
 PIVOTS = 4
+LONG_LIST = 64
 PARITY_BITS = 1024
 
 
@@ -167,8 +168,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                .filter("met > 1").select("group", "shingle"))
     # The members of one group meet under the group's own number.
     crowded = members.groupBy("group").count().filter("count > 1").select("group", F.col("group").alias("shingle"))
-    entries = materialize(meeting.union(crowded).join(members.select("group", "member", "n"), "group")
-                          .select("shingle", "member", "n"))
+    entries = materialize(meeting.withColumn("whole", F.lit(False)).union(crowded.withColumn("whole", F.lit(True)))
+                          .join(members.select("group", "member", "n"), "group")
+                          .select("shingle", "whole", "member", "n"))
     texts = docs.select(F.col(id_col).alias("member"), F.col(text_col).alias("text"))
     wanted = entries.select("member").distinct()
 
@@ -180,27 +182,38 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         both = likely.select(F.col("a").alias("member")).union(likely.select("b")).distinct()
         return materialize(_verified(likely, shingle_sets(texts, both, shingle_words), percent))
 
-    # A pivot may be unlike most others, so the lists of one group of near copies use several.
-    chance = F.xxhash64(F.pmod("shingle", F.lit(PIVOTS)), "member")
-    pivots = entries.groupBy("shingle").agg(F.min_by(F.struct("member", "n"), chance).alias("other"))
+    def possible(pairs: DataFrame) -> DataFrame:
+        return materialize(pairs.join(sets.withColumnsRenamed({"member": "a", "set": "set_a"}), "a")
+                           .join(sets.withColumnsRenamed({"member": "b", "set": "set_b"}), "b")
+                           .filter(_may_link(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"))
+
+    # A pivot may be unlike most others, so the long lists of a group of near copies use several.
+    one, several = F.xxhash64("member"), F.xxhash64(F.pmod("shingle", F.lit(PIVOTS)), "member")
+    pivots = (entries.groupBy("shingle")
+              .agg(F.count("*").alias("length"), F.min_by(F.struct("member", "n"), one).alias("first"),
+                   F.min_by(F.struct("member", "n"), several).alias("varied"))
+              .select("shingle", F.when(F.col("length") > LONG_LIST, F.col("varied"))
+                      .otherwise(F.col("first")).alias("other")))
     met = entries.join(pivots, "shingle").filter(size_fits & (F.col("member") != F.col("other.member")))
-    links = verified(materialize(
-        met.select(*pair).distinct()
-        .join(sets.withColumnsRenamed({"member": "a", "set": "set_a"}), "a")
-        .join(sets.withColumnsRenamed({"member": "b", "set": "set_b"}), "b")
-        .filter(_may_link(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")))
+    links = verified(possible(met.select(*pair).distinct()))
     labels = _labels(wanted, links)
 
     labeled = entries.join(labels, "member")
-    open_lists = (labeled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .filter("low < high").select("shingle"))
-    rest = (labeled.join(open_lists, "shingle", "left_semi").join(sets, "member")
-            .select("shingle", "member", "component", "n", "set.parity"))
+    open_lists = (labeled.groupBy("shingle")
+                  .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length"))
+                  .filter("low < high").select("shingle", (F.col("length") > LONG_LIST).alias("long")))
+    rest = (labeled.join(open_lists, "shingle").join(sets, "member")
+            .select("shingle", "whole", "member", "component", "n", F.when(F.col("long"), F.col("set.parity")).alias("parity")))
     others = rest.select("shingle", F.struct("member", "component", "n", "parity").alias("other"))
     met = rest.join(others, "shingle").filter(
-        (F.col("member") < F.col("other.member")) & (F.col("component") != F.col("other.component"))
-        & size_fits & _may_link(F.struct("n", "parity"), F.col("other"), percent))
-    likely = materialize(met.select(*pair).distinct())
+        (F.col("member") < F.col("other.member")) & (F.col("component") != F.col("other.component")) & size_fits
+        & F.coalesce(_may_link(F.struct("n", "parity"), F.col("other"), percent), F.lit(True)))
+    # Similar sets have several prefix elements in common: all but (size - overlap) of the prefix
+    # that ends first. Members of one group share the whole prefix.
+    more, fewer = F.max(F.greatest("n", "other.n")), F.max(F.least("n", "other.n"))
+    overlap = F.ceil(percent * (more + fewer) / (100 + percent))
+    enough = F.max("whole") | (F.count("*") >= overlap - F.ceil(percent * more / 100) + 1)
+    likely = possible(met.groupBy(*pair).agg(enough.alias("enough")).filter("enough").select("a", "b"))
     if not likely.isEmpty():
         labels = _labels(wanted, links.union(verified(likely)))
 
