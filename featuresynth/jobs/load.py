@@ -91,7 +91,7 @@ def _ts(c: str) -> str:
     return f"CASE WHEN {_TS.format(c=c)} THEN TRY_CAST({c} AS TIMESTAMP) END"
 
 
-_USER_TEXT = ["timestamp_first_active", "signup_method", "signup_flow", "language",
+_USER_TEXT = ["date_account_created", "date_first_booking", "age", "timestamp_first_active", "signup_method", "signup_flow", "language",
               "affiliate_channel", "affiliate_provider", "first_affiliate_tracked", "signup_app",
               "first_device_type", "first_browser"]
 _USER_LONG = " OR ".join([f"coalesce(length({c}) > 255, false)" for c in _USER_TEXT]

@@ -26,9 +26,15 @@ def approx_distinct_users_per_action_type(spark: SparkSession, tables_dir: str)
 
 
 def approx_unique_actions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct action types of every user."""
-    return SK.approx_distinct_per_key(_kept(spark, tables_dir), "user_id", "action_type",
-                                      "estimated_unique_actions")
+    """Estimated number of distinct action types of every user.
+
+    Lines are combined per user before unknown users are dropped, so the join sees one row per
+    user however many lines a user has.
+    """
+    per_user = SK.approx_distinct_per_key(C.valid_sessions(read_table(spark, tables_dir, "sessions")),
+                                          "user_id", "action_type", "estimated_unique_actions")
+    accepted = C.accepted_users(read_table(spark, tables_dir, "users"))
+    return C.semi_join_known_keys(per_user, accepted, "user_id", "id")
 
 
 def approx_secs_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

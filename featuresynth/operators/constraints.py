@@ -17,6 +17,7 @@ share of the lines never lands whole on one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +102,10 @@ def check_column_types(df: DataFrame, specs: Sequence[ColumnSpec],
 
 # --- users load rules ------------------------------------------------------------------------
 
+# A users line is too long when any field exceeds its declared length, or this one where the
+# column is no text and declares none.
+FIELD_LENGTH = 255
+
 USER_COLUMN_NAMES = _names(USERS_COLUMNS)
 SESSION_COLUMN_NAMES = _names(SESSIONS_COLUMNS)
 
@@ -114,7 +119,7 @@ def users_line_reason(specs: Sequence[ColumnSpec] = USERS_COLUMNS) -> Column:
     long_any = F.lit(False)
     bad_any = F.lit(False)
     for s in specs:
-        long_any = long_any | too_long(s)
+        long_any = long_any | too_long(replace(s, max_length=s.max_length or FIELD_LENGTH))
         bad_any = bad_any | failed_parse(s.kind, s.name)
     return (F.when(F.col("id").isNull() | (F.length("id") == 0), "null_key")
             .when(long_any, "too_long")
@@ -179,11 +184,15 @@ def known_sessions(sessions: DataFrame, accepted: DataFrame) -> DataFrame:
             .withColumn("reason", sessions_line_reason()))
 
 
+def valid_sessions(sessions: DataFrame) -> DataFrame:
+    """Typed sessions lines that fit their declared types, of known users or not."""
+    valid = sessions.select(*SESSION_COLUMN_NAMES).filter(sessions_line_reason().isNull())
+    return valid.select(*typed_columns(SESSIONS_COLUMNS))
+
+
 def kept_sessions(sessions: DataFrame, accepted: DataFrame) -> DataFrame:
     """Typed sessions lines the seed load keeps; repeats stay."""
-    valid = sessions.select(*SESSION_COLUMN_NAMES).filter(sessions_line_reason().isNull())
-    return semi_join_known_keys(valid, accepted, "user_id", "id").select(
-        *typed_columns(SESSIONS_COLUMNS))
+    return semi_join_known_keys(valid_sessions(sessions), accepted, "user_id", "id")
 
 
 def sessions_quarantine(sessions: DataFrame, accepted: DataFrame) -> DataFrame:

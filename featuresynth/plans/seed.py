@@ -113,7 +113,11 @@ class SeedRun:
          .write.mode("errorifexists").partitionBy("load_status").parquet(t.sessions_all))
 
     def check(self) -> dict[str, int]:
-        """Counts of the written version (from Parquet metadata) and the configured checks."""
+        """Check the written version and count its lines.
+
+        Ids must be unique and non-NULL, and every line of an accepted user must be either kept or
+        quarantined; a share of rejected users lines can be limited as well.
+        """
         t = self.target
         read = self.spark.read.parquet
         counts = {
@@ -123,6 +127,14 @@ class SeedRun:
         }
         counts["sessions_quarantined"] = (
             read(t.sessions_all).filter(F.col("load_status") != KEPT).count())
+        if not C.check_primary_key(read(t.users), "id").isEmpty():
+            raise SeedCheckFailed("written users ids are not unique and non-NULL")
+        delivered = (self.sessions_text.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+                     .join(read(t.users), F.col("user_id") == F.col("id"), "left_semi")
+                     .agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+        written = counts["sessions"] + counts["sessions_quarantined"]
+        if written != delivered:
+            raise SeedCheckFailed(f"{written} of {delivered} sessions lines of accepted users written")
         if self.max_rejected_users_share is not None:
             total = counts["users"] + counts["users_rejected"]
             if total and counts["users_rejected"] / total > self.max_rejected_users_share:

@@ -115,3 +115,17 @@ def test_seed_from_csv_files_and_redact_csv(spark, tables_dir, tmp_path):
                         str(tmp_path / "project"), str(tmp_path / "people_redacted.csv"))
     assert out.count() == people.count()
     assert out.filter(F.col("email").isNotNull() & (F.col("email") != "[EMAIL]")).count() == 0
+
+
+def test_lost_sessions_lines_stop_the_load(spark, tables_dir, tmp_path):
+    users, sessions = (read_table(spark, tables_dir, name) for name in ("users", "sessions"))
+    base = str(tmp_path / "seed")
+    first = S.seed_tables(spark, users, sessions, base)
+    run = S.SeedRun(spark, users, sessions, base)
+    run.write_users()
+    run.sessions_text = sessions.limit(10)
+    run.write_sessions()
+    run.sessions_text = sessions
+    with pytest.raises(S.SeedCheckFailed):
+        run.commit(run.check())
+    assert S.current_version(spark, base).version == first.version

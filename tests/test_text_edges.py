@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from featuresynth.functions.literals import literal_array
 from featuresynth.functions.parsing import parse_compact_timestamp, parse_date, parse_timestamp
+from featuresynth.operators import constraints as C
+from featuresynth.tables import USERS_COLUMNS, USERS_TEXT_SCHEMA
 
 
 def test_a_trailing_line_end_is_no_date(spark):
@@ -19,3 +21,16 @@ def test_constants_are_not_substituted(spark):
     values = ["${env:HOME}", "$", "it's \\u0024 here", "\\"]
     assert spark.range(1).select(literal_array(values, "string").alias("v")).first().v == values
     assert spark.range(1).select(F.size(literal_array(values, "string"))).first()[0] == 4
+
+
+def test_fields_over_the_line_length_reject_a_users_line(spark):
+    """A padded age still parses, but a line holds at most 255 characters a field."""
+    columns = [c.name for c in USERS_COLUMNS]
+
+    def line(**values):
+        return tuple(values.get(c) for c in columns)
+
+    users = spark.createDataFrame([line(id="a", age=" " * 300 + "35"), line(id="b", date_account_created="x" * 300),
+                                   line(id="c", age="35")], USERS_TEXT_SCHEMA)
+    assert {r.id: r.reason for r in C.users_quarantine(users).collect()} == {"a": "too_long", "b": "too_long"}
+    assert [r.id for r in C.accepted_users(users).collect()] == ["c"]
