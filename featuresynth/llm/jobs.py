@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from featuresynth.llm.byte_bpe import ByteBpe
 from featuresynth.llm.line_dedup import drop_common_lines
 from featuresynth.llm.mixing import mix_plan
 from featuresynth.llm.neighbours import edited_by_next, in_ranges, packed, with_next
+from featuresynth.llm.packing import cut_pieces, pack, token_bytes
+from featuresynth.llm.part_codes import compress
 from featuresynth.llm.personal_data import KINDS, personal_spans
 from featuresynth.llm.repeated_passages import repeated_passages
 from featuresynth.llm.search import top_documents
@@ -136,3 +140,28 @@ def documents_like(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = top_documents(docs, docs.filter(F.col("doc_id") % 100 == 0))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, rank_path: str | None = None) -> DataFrame:
+    """Place of every document, or piece of a long one, in token sequences of 2,048.
+
+    Id 0 ends each document. The rank file defaults to the 50k vocabulary in TOKENIZER_DIR.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ids = F.concat(token_bytes(docs, path)(F.col("text")), F.lit(bytes(4)))
+    pieces = cut_pieces(docs.select("doc_id", ids.alias("ids")), "ids")
+    packed = pack(pieces.select("row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packed.select("row.*", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of eight bytes for every embedding, their errors, and the error of each label."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    codes, codebooks = compress(vectors, "vec_id", "embedding")
+    coded = codes.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    entries = ",".join(str(x) for x in codebooks.ravel().tolist())
+    return (coded.alias("c").join(by_label.alias("l"), F.col("c.label").eqNullSafe(F.col("l.label")))
+            .select("vec_id", "code", "error", "label_error",
+                    F.sha2(F.lit(entries).cast("binary"), 256).alias("codebooks_sha256")))
