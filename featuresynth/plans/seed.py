@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import parse_number
 from ..operators import constraints as C
 from ..operators.typing import typed_columns
-from ..session import path_exists
+from ..session import materialize, path_exists
 from ..sources.csv import read_csv_text
 from ..sources.zipcsv import read_zipped_csv
 from ..tables import SESSIONS_COLUMNS, SESSIONS_TYPED_SCHEMA, USERS_COLUMNS
@@ -240,10 +240,14 @@ def insert_select(df: DataFrame, target: str) -> None:
 
 def seed_from_files(spark: SparkSession, users_path: str, sessions_path: str, base: str,
                     max_rejected_users_share: float | None = None) -> SeedVersion:
-    """Seed from delivered CSV files: zip archives (``*.zip``) or plain or gzipped CSV."""
+    """Seed from delivered CSV files: zip archives (``*.zip``) or plain or gzipped CSV.
+
+    All archives are read to their end before any table is written, so a damaged one stops the load
+    with the earlier tables in place.
+    """
     def load(path: str, columns: list[str]) -> DataFrame:
         if path.endswith(".zip"):
-            return read_zipped_csv(spark, path, columns)
+            return materialize(read_zipped_csv(spark, path, columns))
         return read_csv_text(spark, path, columns)
 
     users = load(users_path, [c.name for c in USERS_COLUMNS])
