@@ -6,7 +6,10 @@ version, so
 
 - a run stopped at any point leaves nothing visible (its version has no commit record),
 - a rerun writes a fresh version and replaces the tables in one step, and
-- a run that fails a check never commits, leaving the earlier tables intact.
+- a run that fails a check never commits, leaving the earlier tables intact, and
+- of two runs that started from the same version, only the first to finish commits.
+
+Commits are numbered from 1, one file each, so the number is taken by creating the file.
 
 Layout of one version:
 
@@ -20,6 +23,7 @@ Layout of one version:
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import parse_number
 from ..operators import constraints as C
 from ..operators.typing import typed_columns
-from ..session import materialize, path_exists
+from ..session import create_file, list_dir, materialize, path_exists
 from ..sources.csv import read_csv_text
 from ..sources.zipcsv import read_zipped_csv
 from ..tables import SESSIONS_COLUMNS, SESSIONS_TYPED_SCHEMA, USERS_COLUMNS
@@ -41,6 +45,10 @@ class SeedCheckFailed(RuntimeError):
     """A load check failed; no table was replaced."""
 
 
+class SeedConflict(RuntimeError):
+    """Another load committed while this one ran; no table was replaced."""
+
+
 @dataclass(frozen=True)
 class SeedVersion:
     """Paths of one committed (or in-progress) version of the seeded tables."""
@@ -88,6 +96,7 @@ class SeedRun:
         self.sessions_text = sessions
         self.target = SeedVersion(base.rstrip("/"), _new_version())
         self.max_rejected_users_share = max_rejected_users_share
+        self.number = _last_number(spark, self.target.base) + 1
 
     def write_users(self) -> None:
         """Classify the distinct users lines once, then split them into the two users tables."""
@@ -143,11 +152,11 @@ class SeedRun:
         return counts
 
     def commit(self, counts: dict[str, int]) -> SeedVersion:
-        """Make this version the current one by appending its commit record."""
-        record = {"version": self.target.version,
+        """Make this version the current one by writing its commit record."""
+        record = {"number": self.number, "version": self.target.version,
                   "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **counts}
-        (self.spark.createDataFrame([record]).coalesce(1)
-         .write.mode("append").json(f"{self.target.base}/_commits"))
+        if not create_file(self.spark, f"{self.target.base}/_commits/{self.number:010d}.json", json.dumps(record)):
+            raise SeedConflict(f"version {self.number} of {self.target.base} was committed by another load")
         return self.target
 
     def run(self) -> SeedVersion:
@@ -162,15 +171,44 @@ def seed_tables(spark: SparkSession, users: DataFrame, sessions: DataFrame, base
     return SeedRun(spark, users, sessions, base, max_rejected_users_share).run()
 
 
+def _last_number(spark: SparkSession, base: str) -> int:
+    return max((int(name.split(".")[0]) for name in list_dir(spark, f"{base}/_commits") if name[0].isdigit()),
+               default=0)
+
+
+COMMIT_SCHEMA = ("number long, version string, committed_at timestamp, users long, users_rejected long, "
+                 "sessions long, sessions_quarantined long")
+
+
+def _commits(spark: SparkSession, base: str) -> DataFrame:
+    if not _last_number(spark, base):
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).json(f"{base}/_commits")
+
+
 def current_version(spark: SparkSession, base: str) -> SeedVersion | None:
     """The newest committed version under ``base``, or None before the first commit."""
     base = base.rstrip("/")
-    if not path_exists(spark, f"{base}/_commits"):
-        return None
-    newest = spark.read.json(f"{base}/_commits").agg(F.max("version")).first()[0]
+    newest = _commits(spark, base).agg(F.max_by("version", "number")).first()[0]
     return SeedVersion(base, newest) if newest else None
 
 
+def commit_log(spark: SparkSession, base: str) -> DataFrame:
+    """Each committed version's tables with their loaded and quarantined lines, for audits.
+
+    Columns ``version`` (from 1), ``table_name``, ``n_rows``, ``n_quarantined``, ``is_current`` and
+    ``committed_at``. Stopped and failed loads have no rows.
+    """
+    base = base.rstrip("/")
+    tables = F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.col(name).alias("n_rows"), F.col(rejected).alias("n_quarantined"))
+        for name, rejected in (("users", "users_rejected"), ("sessions", "sessions_quarantined"))])
+    return (_commits(spark, base)
+            .select(F.col("number").alias("version"), "committed_at", F.inline(tables))
+            .select("version", "table_name", "n_rows", "n_quarantined",
+                    (F.col("version") == _last_number(spark, base)).alias("is_current"), "committed_at"))
+
+
 def _require(spark: SparkSession, base: str) -> SeedVersion:
     version = current_version(spark, base)
     if version is None:
