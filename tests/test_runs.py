@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from featuresynth.jobs import runs
 from featuresynth.operators import runs as R
@@ -70,3 +71,20 @@ def test_json_field(spark):
     df = spark.createDataFrame([('{"project": {"_id": "p1"}}',), ('note {"project": {"_id": "p2"}}',),
                                 ('{"project": {"_id": "p3"', ), (None,)], "body string")
     assert [r[0] for r in df.select(json_field("body", "$.project._id")).collect()] == ["p1", None, None, None]
+
+
+def test_audit_compares_runs_with_their_models(spark):
+    # Made-up runs: fine, without a model, failed with a model, unknown, and one with two replies.
+    log = [(r, "f", s, 1, n) for n, (r, s) in enumerate([("a", "running"), ("a", "success"), ("b", "success"),
+                                                         ("c", "failed"), ("e", "success"), ("g", "queued")])]
+    done = '{"model": {"uid": "m", "status": "completed", "artifacts": {"data_preview": "x"}}}'
+    bad = '{"model": {"uid": "m", "status": "error"}}'
+    replies = [(1, "a", done, 1), (2, "c", done, 1), (3, "d", bad, 1), (4, "e", done, 1), (5, "e", bad, 2), (6, "e", "{", 2)]
+    runs = spark.createDataFrame(log, "run_id string, flow string, state string, try_number int, state_at int")
+    found = R.audit_runs(runs.withColumn("logged_at", F.col("state_at")),
+                         spark.createDataFrame(replies, "reply_id long, run_id string, body string, received_at int")
+                         .withColumn("task_id", F.lit("model_run")))
+    assert {r.run_id: (r.state, r.model_status, r.has_model, r.verdict) for r in found.collect()} == {
+        "a": ("success", "completed", True, "ok"), "b": ("success", None, False, "no_model"),
+        "c": ("failed", "completed", True, "not_successful"), "d": (None, "error", False, "unknown_run"),
+        "e": ("success", None, True, "ok"), "g": ("queued", None, False, "ok")}
