@@ -224,7 +224,12 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents without near copies: of each component, the one with the smallest id."""
-    found = (similar_components(docs, id_col, text_col, **options)
+    """The documents without near copies: of each component, the one with the smallest id.
+
+    Rows that share an id stay or go together. A row without an id always stays, as nothing tells
+    which of its copies it is.
+    """
+    found = (similar_components(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, **options)
              .filter(F.col("id") == F.col("component_id")).select(F.col("id").alias(id_col)).distinct())
-    return docs.join(found, id_col, "left_semi")
+    one_each = docs.join(found, id_col, "left_semi").select(*docs.columns)
+    return one_each.union(docs.filter(F.col(id_col).isNull()))

@@ -90,3 +90,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_components(docs).count() == 0
+
+
+def test_rows_without_an_id_stay_and_copies_go(spark):
+    text = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(2, text, "a"), (1, text, "b"), (None, text, "c"), (None, None, "d"), (3, None, "e")],
+                                 "doc_id long, text string, component_id string")
+    assert sorted(r.component_id for r in keep_one_of_each(docs).collect()) == ["b", "c", "d", "e"]
