@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
-from featuresynth.operators.privacy import near_copies
+from featuresynth.jobs import redaction
+from featuresynth.operators.privacy import k_anonymous, near_copies
 from featuresynth.plans import seed as S
 from featuresynth.tables import read_table
 
@@ -36,3 +38,24 @@ def test_of_two_loads_at_once_the_first_wins(spark, tables_dir, tmp_path):
         late.run()
     assert S.current_version(spark, base) == first
     assert S.commit_log(spark, base).count() == 2
+
+
+def test_rare_combinations_lose_values_step_by_step(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice([None, "a", "a", "b"]), rng.choice(["x", "y", None, "z"]), rng.randint(0, 6)) for i in range(150)]
+    left, wanted = {r[0]: r[1:] for r in rows}, {}
+    for kept in (3, 2, 1, 0):
+        cut = {i: v[:kept] + (None,) * (3 - kept) for i, v in left.items()}
+        sizes = Counter(cut.values())
+        wanted |= {i: v for i, v in cut.items() if sizes[v] >= 5}
+        left = {i: v for i, v in left.items() if i not in wanted}
+    found = k_anonymous(spark.createDataFrame(rows, "n int, a string, whole string, c int"), ["a", "whole", "c"])
+    assert {r.n: tuple(r)[1:] for r in found.collect()} == wanted
+
+
+def test_released_people_share_their_combination(spark, tables_dir):
+    found = redaction.people_k_anonymous(spark, tables_dir).cache()
+    assert found.columns == ["id", *redaction.IDENTIFYING, "income_bracket", "note"]
+    assert found.groupBy(*redaction.IDENTIFYING).count().filter("count < 5").count() == 0
+    notes = redaction.redact_people(spark, tables_dir).select("id", "note")
+    assert found.select("id", "note").exceptAll(notes.distinct()).count() == 0
