@@ -16,9 +16,11 @@ Hashes = Iterator[tuple[int, int, np.ndarray, np.ndarray]]
 
 
 def hashes_of(texts: DataFrame, wanted: DataFrame, extract: Callable[[pa.Array], Hashes],
-              name: str) -> DataFrame:
+              name: str, bits: int = 64) -> DataFrame:
     """What ``extract`` makes of the texts whose ``member`` is in ``wanted``, as an array column.
 
+    With 32 ``bits`` the lower half of each hash is kept.
+
     A bit table of fixed size first rules out most other texts where they are read, so they are
     neither hashed nor shuffled; the join that follows is exact. Texts without hashes are left
     out, and of rows with equal ``member`` one stays.
@@ -29,11 +31,12 @@ def hashes_of(texts: DataFrame, wanted: DataFrame, extract: Callable[[pa.Array],
     for row in (wanted.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
                 .collect()):
         table[row.word] = row.bits
-    bits = texts.sparkSession.sparkContext.broadcast(table)
+    sent = texts.sparkSession.sparkContext.broadcast(table)
+    hashes = "array<int>" if bits == 32 else "array<long>"
 
     def run(texts: pa.Array, places: pa.Array) -> pa.Array:
         at = places.to_numpy()
-        chosen = (bits.value[at >> 6] >> (at & 63) & 1).astype(bool)
+        chosen = (sent.value[at >> 6] >> (at & 63) & 1).astype(bool)
         some = texts.filter(pa.array(chosen))
         sizes, parts = np.zeros(len(some), np.int64), [np.zeros(0, np.uint64)]
         for first, n_rows, owners, found in extract(some):
@@ -42,8 +45,8 @@ def hashes_of(texts: DataFrame, wanted: DataFrame, extract: Callable[[pa.Array],
         counts = np.zeros(len(texts), np.int64)
         counts[chosen] = sizes
         ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts).view(np.int64)))
+        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts).view(np.int64).astype(f"int{bits}")))
 
     run.__annotations__ = {"texts": pa.Array, "places": pa.Array, "return": pa.Array}
-    found = texts.select("member", F.arrow_udf(run, "array<long>")("text", place).alias(name))
+    found = texts.select("member", F.arrow_udf(run, hashes)("text", place).alias(name))
     return found.filter(F.size(name) > 0).join(wanted, "member", "left_semi").dropDuplicates(["member"])
