@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import parse_number
 from ..operators import constraints as C
 from ..operators.typing import typed_columns
-from ..session import create_file, list_dir, materialize, path_exists
+from ..session import create_file, list_dir, materialize, path_exists, setting
 from ..sources.csv import read_csv_text
 from ..sources.zipcsv import read_zipped_csv
 from ..tables import SESSIONS_COLUMNS, SESSIONS_TYPED_SCHEMA, USERS_COLUMNS
@@ -114,12 +114,14 @@ class SeedRun:
         accepted = self.spark.read.parquet(t.users)
         known = C.known_sessions(self.sessions_text, accepted)
         is_kept = F.col("reason").isNull()
-        (known.select(
+        lines = known.select(
             "user_id", "action", "action_type", "action_detail", "device_type",
             F.when(is_kept, parse_number("secs_elapsed")).alias("secs_elapsed"),
             F.when(~is_kept, F.col("secs_elapsed")).alias("secs_elapsed_text"),
             F.coalesce(F.col("reason"), F.lit(KEPT)).alias("load_status"))
-         .write.mode("errorifexists").partitionBy("load_status").parquet(t.sessions_all))
+        # With a file open for each of the three statuses, no task has to sort its lines by status.
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+            lines.write.mode("errorifexists").partitionBy("load_status").parquet(t.sessions_all)
 
     def check(self) -> dict[str, int]:
         """Check the written version and count its lines.

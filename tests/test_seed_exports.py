@@ -129,3 +129,20 @@ def test_lost_sessions_lines_stop_the_load(spark, tables_dir, tmp_path):
     with pytest.raises(S.SeedCheckFailed):
         run.commit(run.check())
     assert S.current_version(spark, base).version == first.version
+
+
+def test_sessions_are_written_with_a_file_open_for_each_status(spark, tables_dir, tmp_path, monkeypatch):
+    """Otherwise every task sorts its lines by status, in memory that grows with the table."""
+    users, sessions = (read_table(spark, tables_dir, name) for name in ("users", "sessions"))
+    writer, open_files = type(users.write), {}
+    write = writer.parquet
+
+    def recorded(self, path, *args, **kwargs):
+        open_files[path] = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(writer, "parquet", recorded)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    version = S.seed_tables(spark, users, sessions, str(tmp_path / "seed"))
+    assert int(open_files[version.sessions_all]) >= 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
