@@ -31,9 +31,15 @@ def approx_distinct_per_group(df: DataFrame, group: str, value: str,
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, name: str = "estimate",
-                            rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per ``key`` (NULL keys form one group); 0 when none."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
+                            lg_size: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per ``key`` (NULL keys form one group); 0 when none.
+
+    Made for many keys with few values each: repeated values go first, and a sketch grows with its
+    values up to ``2 ** lg_size`` cells, which give a relative standard deviation of about 1%.
+    """
+    sketch = F.hll_sketch_agg(value, F.lit(lg_size))
+    return (df.select(key, value).distinct()
+            .groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name)))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence[float],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featuresynth.jobs import sketches
 from featuresynth.operators import constraints as C
 from featuresynth.operators import features as FE
+from featuresynth.operators import sketches as SK
 from featuresynth.tables import read_table
 
 
@@ -87,3 +88,13 @@ def test_feature_bins_by_rank(spark, mid_tables_dir):
         assert sorted(mine) == list(range(1, 16))
         for k, edge in mine.items():
             assert _rank_ok(values, edge, k / 16), (column, k, edge)
+
+
+def test_sketches_of_keys_grow_with_their_values(spark, capsys):
+    rows = [("few", str(i % 15)) for i in range(60)] + [("many", str(i)) for i in range(5000)] + [("none", None)]
+    found = SK.approx_distinct_per_key(spark.createDataFrame(rows, "k string, v string"), "k", "v", "n")
+    got = dict(map(tuple, found.collect()))
+    assert abs(got["few"] - 15) < 0.5 and abs(got["many"] - 5000) < 250 and got["none"] == 0
+    found.explain()
+    # Registers of a fixed number would be columns MS[0], MS[1] and so on of every key.
+    assert "MS[" not in capsys.readouterr().out
