@@ -110,3 +110,19 @@ def test_people_redaction_on_tables(spark, mid_tables_dir, rules):
     pattern = "|".join(f"(?:{r.expression})" for r in RD.pattern_rules(rules))
     leaks = out.filter(F.col("note").rlike(pattern)).count()
     assert leaks == 0
+
+
+@pytest.mark.parametrize("expression, mark", [
+    (r"[a-z.]+@[a-z]+", "@"), (r"(?:[0-9]{1,3}\.){3}", "."), (r"\+[0-9]+", "+"), (r"(?<!-)[0-9]{4}", None),
+    (r"a@b|cd", None), (r"[0-9]+(-[0-9]+)*", None), (r"\p{L}+@", None)])
+def test_marks_that_every_match_needs(expression, mark):
+    assert RD.required_mark(expression) == mark
+
+
+def test_patterns_without_a_common_mark_still_match(spark):
+    rules = [RD.Rule(1, "CODE", "pattern", r"a@b|cd", 1), RD.Rule(2, "PAIR", "pattern", r"[0-9]+(-[0-9]+)*!", 2)]
+    texts = spark.createDataFrame([("x cd y",), ("a@b 12!",), ("1-2! 3",), ("1-2",), (None,)], "t string")
+    assert [r.t for r in RD.apply_policy(texts, {}, rules).collect()] == [
+        "x [CODE] y", "[CODE] [PAIR]", "[PAIR] 3", "1-2", None]
+    assert {(r.entity, r.n_rows, r.n_matches) for r in RD.fit_policy(texts, rules).collect()} == {
+        ("CODE", 2, 2), ("PAIR", 2, 2)}
