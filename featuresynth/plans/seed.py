@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import parse_number
 from ..operators import constraints as C
 from ..operators.typing import typed_columns
-from ..session import create_file, list_dir, materialize, path_exists, setting
+from ..session import create_file, list_dir, path_exists, run_dir, setting
 from ..sources.csv import read_csv_text
 from ..sources.zipcsv import read_zipped_csv
 from ..tables import SESSIONS_COLUMNS, SESSIONS_TYPED_SCHEMA, USERS_COLUMNS
@@ -285,11 +285,15 @@ def seed_from_files(spark: SparkSession, users_path: str, sessions_path: str, ba
     All archives are read to their end before any table is written, so a damaged one stops the load
     with the earlier tables in place.
     """
-    def load(path: str, columns: list[str]) -> DataFrame:
+    delivered = run_dir(spark, "delivered")
+
+    def load(path: str, name: str, columns: list[str]) -> DataFrame:
         if path.endswith(".zip"):
-            return materialize(read_zipped_csv(spark, path, columns))
+            # Parquet takes a small part of the space of a checkpoint's rows.
+            read_zipped_csv(spark, path, columns).write.parquet(f"{delivered}/{name}")
+            return spark.read.parquet(f"{delivered}/{name}")
         return read_csv_text(spark, path, columns)
 
-    users = load(users_path, [c.name for c in USERS_COLUMNS])
-    sessions = load(sessions_path, [c.name for c in SESSIONS_COLUMNS])
+    users = load(users_path, "users", [c.name for c in USERS_COLUMNS])
+    sessions = load(sessions_path, "sessions", [c.name for c in SESSIONS_COLUMNS])
     return seed_tables(spark, users, sessions, base, max_rejected_users_share)

@@ -54,3 +54,14 @@ def test_a_damaged_archive_leaves_the_earlier_load(spark, tmp_path, damage):
     with pytest.raises(Exception):
         S.seed_from_files(spark, str(tmp_path / "users.zip"), f"{good}/*.zip", base)
     assert S.current_version(spark, base) == before and S.read_sessions(spark, base).count() == 3
+
+
+def test_archives_are_unpacked_without_a_checkpoint(spark, tmp_path, monkeypatch):
+    """A checkpoint holds plain rows, many times the size of the delivered archives."""
+    archive(tmp_path / "users.zip", ",".join(c.name for c in USERS_COLUMNS) + "\n" + "u1,2020-01-02"
+            + "," * (len(USERS_COLUMNS) - 2) + "\n")
+    archive(tmp_path / "sessions.zip", ",".join(NAMES) + "\nu1,a,b,c,d,1.5\n")
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
+    base = str(tmp_path / "tables")
+    S.seed_from_files(spark, str(tmp_path / "users.zip"), str(tmp_path / "sessions.zip"), base)
+    assert S.read_sessions(spark, base).count() == 1
