@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featuresynth.jobs import load
 from featuresynth.operators import constraints as C
+from featuresynth.session import setting
 from featuresynth.tables import read_table
 
 from .oracle import assert_same_rows
@@ -46,3 +47,15 @@ def test_quarantine_and_accepted_cover_distinct_users_lines(spark, mid_tables_di
     rejected = C.users_quarantine(users).count()
     assert accepted + rejected == users.dropDuplicates().count()
     assert C.accepted_users(users).groupBy("id").count().filter("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_lines_of_known_keys_are_found_without_sorting_them(spark, monkeypatch, limit):
+    monkeypatch.setattr(C, "BROADCAST_BYTES", limit)
+    lines = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("x", 3), (None, 4)], "k string, v int")
+    known = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "id string")
+    # As with a large table of keys, which Spark doesn't broadcast by itself.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = C.semi_join_known_keys(lines, known, "k", "id")
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == [("a", 1), ("a", 1), ("b", 2)]
