@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_number
 from ..operators import constraints as C
@@ -40,7 +39,6 @@ def sessions_staging_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select("user_id", "action", "action_type", "action_detail", "device_type",
                        parse_number("secs_elapsed").alias("secs_elapsed")))
     S.insert_select(typable, f"{db}.sessions_staging")
-    accepted_ids = S.read_users(spark, base + "/seed").select(F.col("id").alias("user_id"))
-    S.insert_select(spark.table(f"{db}.sessions_staging").join(accepted_ids, "user_id", "left_semi"),
-                    f"{db}.sessions")
+    S.insert_select(C.semi_join_known_keys(spark.table(f"{db}.sessions_staging"), S.read_users(spark, base + "/seed"),
+                                           "user_id", "id"), f"{db}.sessions")
     return spark.table(f"{db}.sessions")
