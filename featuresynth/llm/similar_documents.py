@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuresynth.llm.components import connected_components
-from featuresynth.llm.selected import hashes_of
+from featuresynth.llm.selected import hashes_of, without_members
 from featuresynth.llm.words import hashed_words, mix, shingles
 from featuresynth.session import materialize
 
@@ -229,7 +229,7 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows that share an id stay or go together. A row without an id always stays, as nothing tells
     which of its copies it is.
     """
-    found = (similar_components(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, **options)
-             .filter(F.col("id") == F.col("component_id")).select(F.col("id").alias(id_col)).distinct())
-    one_each = docs.join(found, id_col, "left_semi").select(*docs.columns)
-    return one_each.union(docs.filter(F.col(id_col).isNull()))
+    found = similar_components(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, **options)
+    gone = (found.groupBy(F.col("id").alias("member")).agg(F.max(F.col("id") == F.col("component_id")).alias("kept"))
+            .filter(~F.col("kept")).select("member"))
+    return without_members(docs, id_col, materialize(gone))

@@ -97,3 +97,12 @@ def test_rows_without_an_id_stay_and_copies_go(spark):
     docs = spark.createDataFrame([(2, text, "a"), (1, text, "b"), (None, text, "c"), (None, None, "d"), (3, None, "e")],
                                  "doc_id long, text string, component_id string")
     assert sorted(r.component_id for r in keep_one_of_each(docs).collect()) == ["b", "c", "d", "e"]
+
+
+def test_documents_without_copies_are_not_shuffled(spark, tmp_path):
+    rows = [(i, f"text{i} of its own kind number{i} here") for i in range(200)] + [(900, "text1 of its own kind number1 here")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    kept = keep_one_of_each(spark.read.parquet(f"{tmp_path}/docs"))
+    # A row that has been through a shuffle no longer knows its file.
+    files = kept.select("doc_id", F.input_file_name().alias("file")).collect()
+    assert sorted(r.doc_id for r in files) == list(range(200)) and all(r.file for r in files)
