@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from featuresynth.llm.words import release_memory
+
 # The split pattern published with the rank files.
 PRETOKEN_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                     r"""|\s+(?!\S)|\s+""")
@@ -27,6 +29,7 @@ PRETOKEN_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CACHED_PRETOKENS = 100_000
 CACHED_LENGTH = 64
+TEXTS_AT_ONCE = 1_000
 
 # Byte b is written as the character U+0100 + b: always a letter, never white space.
 BYTE_TO_CHAR = {b: 0x100 + b for b in range(256)}
@@ -119,6 +122,20 @@ class Encoder:
         return out
 
 
+def encoded_slices(encoder: Encoder, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The ids of all texts in order, as lists; NULL counts as the empty text.
+
+    Ids take more memory than their texts, so only those of ``TEXTS_AT_ONCE`` texts are held at a time.
+    """
+    for texts in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
+        coded = [encoder.ids(t) if t else b"" for t in map(pa.StringScalar.as_py, texts)]
+        ends = np.cumsum([0, *(len(c) // 4 for c in coded)])
+        yield pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+        del coded
+        release_memory()
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(model: bytes) -> Encoder:
     return Encoder(model)
@@ -150,12 +167,7 @@ class ByteBpe:
         model = self._model
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(model.value)
-            for texts in batches:
-                coded = [encoder.ids(t) if t else b"" for t in map(pa.StringScalar.as_py, texts)]
-                ends = np.cumsum([0, *(len(c) // 4 for c in coded)])
-                yield pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+            return encoded_slices(_encoder(model.value), batches)
 
         return F.arrow_udf(_typed(run), "array<int>")(text)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -40,6 +41,14 @@ def test_equals_tiktoken_and_round_trips(spark, encoding):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_large_batches_are_encoded_in_slices(encoding):
+    encoder = byte_bpe.Encoder(byte_bpe.serialize_model(byte_bpe.read_ranks(byte_bpe.default_rank_path())))
+    texts = [f"text number {i}" if i % 7 else None for i in range(2_500)]
+    parts = list(byte_bpe.encoded_slices(encoder, iter([pa.array(texts), pa.array([], pa.string())])))
+    assert [len(p) for p in parts] == [1_000, 1_000, 500]
+    assert [ids for p in parts for ids in p.to_pylist()] == [encoding.encode_ordinary(t or "") for t in texts]
+
+
 def test_empty_table(spark):
     assert coded(spark, []).count() == 0
 
